@@ -79,3 +79,13 @@ def sorted_names(*checks: tuple[str, Column]) -> Column:
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as a double, null when the divisor is 0 or null."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))
+
+
+def let(value: Column, body) -> Column:
+    """Evaluates ``value`` once and passes it to ``body`` as a lambda variable.
+
+    References to the variable inside ``body`` are plain lookups, so an expensive value (a parsed JSON
+    document, a struct of its members) is computed once per row no matter how often it is used, and the
+    optimizer cannot copy it into pushed-down filters.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.columns import safe_ratio, utc_date
-from rivulet.functions.json import json_member_type
+from rivulet.functions import json as J
+from rivulet.functions.columns import let, safe_ratio, utc_date
 from rivulet.operators.dedup import LATEST_ORDER, first_copies
 from rivulet.operators.gold import normalized_region
 
@@ -102,9 +102,12 @@ def normalized_term(c: Column) -> Column:
 def top_search_terms(activity_events: DataFrame, top: int = 20) -> DataFrame:
     """The most frequent normalised search terms with searches and distinct users."""
     searches = first_copies(activity_events).filter(F.col("action_type") == "search")
-    props = F.try_parse_json("event_properties")
-    is_obj = F.schema_of_variant(props).startswith("OBJECT")
-    term = F.when(is_obj & (json_member_type(props, "search_term") == "STRING"), F.try_variant_get(props, "$.search_term", "string"))
+
+    def search_term(props: Column) -> Column:
+        m = J.member(props, "search_term")
+        return F.when(J.is_string(J.type_of(m)), J.as_string(m))
+
+    term = let(J.parse_object(F.col("event_properties")), search_term)
     terms = searches.select("user_id", normalized_term(term).alias("term")).filter(F.col("term").isNotNull() & (F.col("term") != ""))
     counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("searches"), F.count_distinct("user_id").alias("users"))
     # Top-k is the feature here: a per-partition top-k merged on the driver side of the plan.

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions import json as J
+from rivulet.functions.columns import let
 from rivulet.operators.dedup import first_copies
 from rivulet.operators.rules import MONEY
 
@@ -58,21 +59,25 @@ def extract_properties(df: DataFrame, spec: dict[str, str], column: str = "event
     A member is taken only when its JSON type fits (true/false for boolean, an integral number for integer,
     any number for number); absent, null, ill-typed members and non-object text give null.
     """
-    obj = J.parse_object(F.col(column))
-    base = df.withColumn("_props", obj)
-    cols = []
-    for name, kind in spec.items():
-        m = J.member(F.col("_props"), name)
-        t = J.type_of(m)
-        if kind == "boolean":
-            c = F.when(J.is_boolean(t), F.try_variant_get(m, "$", "boolean"))
-        elif kind == "integer":
-            c = F.when(J.is_integral(m, t), F.try_variant_get(m, "$", "bigint"))
-        else:
-            c = F.when(J.is_number(t), J.as_double(m))
-        cols.append(c.alias(name))
-    extra = F.size(F.array_except(J.object_keys(F.col("_props")), F.array(*[F.lit(n) for n in spec])))
-    return base.select(*key_columns, *cols, F.when(F.col("_props").isNotNull(), extra).cast("int").alias("extra_keys"))
+
+    def read(props: Column) -> Column:
+        cols = []
+        for name, kind in spec.items():
+            m = J.member(props, name)
+            t = J.type_of(m)
+            if kind == "boolean":
+                c = F.when(J.is_boolean(t), F.try_variant_get(m, "$", "boolean"))
+            elif kind == "integer":
+                c = F.when(J.is_integral(m, t), F.try_variant_get(m, "$", "bigint"))
+            else:
+                c = F.when(J.is_number(t), J.as_double(m))
+            cols.append(c.alias(name))
+        extra = F.size(F.array_except(J.object_keys(props), F.array(*[F.lit(n) for n in spec])))
+        cols.append(F.when(props.isNotNull(), extra).cast("int").alias("extra_keys"))
+        return F.struct(*cols)
+
+    df = df.withColumn("_props", let(J.parse_object(F.col(column)), read))
+    return df.select(*key_columns, *[F.col(f"_props.{n}").alias(n) for n in spec], F.col("_props.extra_keys").alias("extra_keys"))
 
 
 def extract_payment_properties(payments: DataFrame) -> DataFrame:

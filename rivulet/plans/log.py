@@ -103,7 +103,7 @@ def validate_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for domain in tables.DOMAINS:
             valid = validated.filter(F.col("is_valid") & (F.col("domain") == domain))
-            parse.parse_events(valid, domain, obj="_obj").drop("parsed").write.parquet(f"{root}/valid_{domain}")
+            parse.parse_events(valid, domain).drop("parsed").write.parquet(f"{root}/valid_{domain}")
         return spark.read.parquet(f"{root}/quarantine").select("topic", "partition", "offset", "domain", F.lit(False).alias("is_valid"), "violations").unionByName(
             _valid_rows(spark, root)
         )
