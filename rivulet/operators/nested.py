@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rivulet.functions import json as J
 from rivulet.functions.columns import let
 from rivulet.operators.dedup import first_copies
+from rivulet.operators.percentiles import exact_percentiles, join_on_keys
 from rivulet.operators.rules import MONEY
 
 # Typed payment properties: name -> kind (boolean, integer, number).
@@ -88,9 +89,6 @@ def payment_provider_latency(payment_events: DataFrame) -> DataFrame:
     """Per payment provider: count, interpolated median and 95th percentile, and maximum gateway latency."""
     props = extract_properties(first_copies(payment_events), {"latency_ms": "integer"}, key_columns=("payment_provider",))
     readings = props.filter(F.col("latency_ms").isNotNull())
-    return readings.groupBy("payment_provider").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.percentile("latency_ms", 0.5).alias("p50_ms"),
-        F.percentile("latency_ms", 0.95).alias("p95_ms"),
-        F.max("latency_ms").alias("max_ms"),
-    )
+    stats = readings.groupBy("payment_provider").agg(F.count(F.lit(1)).alias("events"), F.max("latency_ms").alias("max_ms"))
+    quantiles = exact_percentiles(readings, ["payment_provider"], "latency_ms", {"p50_ms": 0.5, "p95_ms": 0.95})
+    return join_on_keys(stats, quantiles, ["payment_provider"]).select("payment_provider", "events", "p50_ms", "p95_ms", "max_ms")
