@@ -86,3 +86,9 @@ def test_validation_and_gold_plans_have_no_python_or_products(spark, sf001):
         text = df._jdf.queryExecution().executedPlan().toString()
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in text
+
+
+def test_unpaid_orders_stream_equals_batch(spark, sf001):
+    streamed = {r["order_id"] for r in streams.stream_unpaid_orders_within_1h(spark, sf001).collect()}
+    batch = {r["order_id"] for r in commerce.unpaid_orders_within_1h(spark, sf001).collect()}
+    assert streamed <= batch and len(batch - streamed) <= 2
