@@ -18,7 +18,7 @@ from rivulet.operators.sequence import blocked_running_max
 from rivulet.session import run_folder
 
 
-def late_flags(events: DataFrame, delay_seconds: float = 5.0, block_seconds: int = 60) -> DataFrame:
+def late_flags(events: DataFrame, delay_seconds: float = 5.0, block_seconds: int = 1) -> DataFrame:
     """Adds ``is_late``: the event time is more than ``delay_seconds`` behind the greatest event time of all
     events earlier in (ingestion_time, event_id) order, repeats included."""
     df = events.withColumn("_blk", utc_truncate("ingestion_time", block_seconds))

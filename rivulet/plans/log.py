@@ -91,34 +91,25 @@ def deduplicate_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validates every message, writes valid events as typed per-domain tables and the rest to quarantine.
+    """Validates every message once and writes the result partitioned by validity and domain.
 
-    Returns one row per non-null message with its violations.
+    The invalid partition is the quarantine (raw value and violations); each valid domain partition is parsed
+    into a typed per-domain table. Every non-null message lands in exactly one of them. Returns one row per
+    non-null message with its violations, read back from the written table.
     """
     root = run_folder(spark, "validated")
-    validated = validation.validate_messages(_log(spark, data_dir)).persist()
-    try:
-        validated.filter(~F.col("is_valid")).select("topic", "partition", "offset", "domain", F.col("value_text").alias("value"), "violations").write.parquet(
-            f"{root}/quarantine"
-        )
-        for domain in tables.DOMAINS:
-            valid = validated.filter(F.col("is_valid") & (F.col("domain") == domain))
-            parse.parse_events(valid, domain).drop("parsed").write.parquet(f"{root}/valid_{domain}")
-        return spark.read.parquet(f"{root}/quarantine").select("topic", "partition", "offset", "domain", F.lit(False).alias("is_valid"), "violations").unionByName(
-            _valid_rows(spark, root)
-        )
-    finally:
-        validated.unpersist()
-
-
-def _valid_rows(spark: SparkSession, root: str) -> DataFrame:
-    out = None
+    checked = validation.validate_messages(_log(spark, data_dir)).select(
+        "topic", "partition", "offset", "domain", "is_valid", "violations", F.col("value_text").alias("value")
+    )
+    checked.write.partitionBy("is_valid", "domain").parquet(f"{root}/checked")
+    stored = spark.read.parquet(f"{root}/checked")
+    stored.filter(~F.col("is_valid")).drop("is_valid").write.parquet(f"{root}/quarantine")
     for domain in tables.DOMAINS:
-        df = spark.read.parquet(f"{root}/valid_{domain}").select(
-            "topic", "partition", "offset", F.lit(domain).alias("domain"), F.lit(True).alias("is_valid"), F.array().cast("array<string>").alias("violations")
+        valid = stored.filter(F.col("is_valid") & (F.col("domain") == domain)).select(
+            "topic", "partition", "offset", F.encode("value", "UTF-8").alias("value")
         )
-        out = df if out is None else out.unionByName(df)
-    return out
+        parse.parse_events(valid, domain).drop("parsed").write.parquet(f"{root}/valid_{domain}")
+    return spark.read.parquet(f"{root}/checked").select("topic", "partition", "offset", "domain", "is_valid", "violations")
 
 
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,7 @@ def message_value(df: DataFrame, json_columns: Sequence[str] = ("event_propertie
 
 
 def partition_by_key(df: DataFrame, partitions: int = 3, key: str = "partition_key",
-                     order: Sequence[str] = ("ingestion_time", "event_id"), block_seconds: int = 60) -> DataFrame:
+                     order: Sequence[str] = ("ingestion_time", "event_id"), block_seconds: int = 1) -> DataFrame:
     """Assigns each row its key partition and its 0-based position in that partition by ``order``.
 
     A key partition holds a third of the rows, so the position is a blocked row number over ingestion-time
