@@ -34,6 +34,11 @@ def first_copies(df: DataFrame, key: str = "event_id", order: Sequence[str] = ("
     return df.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
 
 
+def deduplicate_events(df: DataFrame) -> DataFrame:
+    """One row per event_id, the earliest-ingested copy, every column of the kept row."""
+    return first_copies(df)
+
+
 def copy_summary(df: DataFrame, key: str = "event_id", fields: Sequence[str] = ENVELOPE) -> DataFrame:
     """Per id: least ingestion_time, number of copies, and whether copies disagree in ``fields``.
 
