@@ -102,14 +102,16 @@ def validate_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         "topic", "partition", "offset", "domain", "is_valid", "violations", F.col("value_text").alias("value")
     )
     checked.write.partitionBy("is_valid", "domain").parquet(f"{root}/checked")
-    stored = spark.read.parquet(f"{root}/checked")
+    stored = spark.read.parquet(f"{root}/checked").withColumn("is_valid", F.col("is_valid").cast("string") == "true")
     stored.filter(~F.col("is_valid")).drop("is_valid").write.parquet(f"{root}/quarantine")
     for domain in tables.DOMAINS:
         valid = stored.filter(F.col("is_valid") & (F.col("domain") == domain)).select(
             "topic", "partition", "offset", F.encode("value", "UTF-8").alias("value")
         )
         parse.parse_events(valid, domain).drop("parsed").write.parquet(f"{root}/valid_{domain}")
-    return spark.read.parquet(f"{root}/checked").select("topic", "partition", "offset", "domain", "is_valid", "violations")
+    return spark.read.parquet(f"{root}/checked").select(
+        "topic", "partition", "offset", "domain", (F.col("is_valid").cast("string") == "true").alias("is_valid"), "violations"
+    )
 
 
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
