@@ -92,3 +92,25 @@ def test_unpaid_orders_stream_equals_batch(spark, sf001):
     streamed = {r["order_id"] for r in streams.stream_unpaid_orders_within_1h(spark, sf001).collect()}
     batch = {r["order_id"] for r in commerce.unpaid_orders_within_1h(spark, sf001).collect()}
     assert streamed <= batch and len(batch - streamed) <= 2
+
+
+def _closed_windows_match(streamed, batch, keys, counts, missing=3):
+    s = {tuple(r[k] for k in keys): r for r in streamed.collect()}
+    b = {tuple(r[k] for k in keys): r for r in batch.collect()}
+    assert s and set(s) <= set(b) and len(b) - len(s) <= missing
+    for k, r in s.items():
+        for c in counts:
+            assert r[c] == b[k][c], (k, c)
+
+
+def test_other_gold_streams_equal_batch(spark, sf001):
+    payments = first_copies(tables.read(spark, sf001, tables.PAYMENTS))
+    _closed_windows_match(streams.stream_payment_success_rate(spark, sf001), gold.payment_window_metrics(payments, "5 minutes"),
+                          ["window_start", "payment_method"], ["event_count", "succeeded", "failed", "open", "reversed"])
+    activity = first_copies(tables.read(spark, sf001, tables.ACTIVITY))
+    _closed_windows_match(streams.stream_active_users_by_region(spark, sf001), gold.activity_window_metrics(activity, "5 minutes"),
+                          ["window_start", "region"], ["active_users", "sessions", "events", "purchases"], missing=12)
+    catalog = tables.read(spark, sf001, tables.CATALOG)
+    telemetry = first_copies(tables.read(spark, sf001, tables.TELEMETRY))
+    _closed_windows_match(streams.stream_device_health(spark, sf001), gold.device_window_metrics(telemetry, catalog, "5 minutes"),
+                          ["window_start", "device_id", "app_version", "metric_name"], ["readings", "breach_count", "critical_count"], missing=60)
