@@ -94,3 +94,22 @@ def test_audit_user_activity_rules(spark):
     assert out["e1"] == []
     assert out["e2"] == ["campaign_presence", "platform_channel", "platform_device", "referrer_presence", "repeated_experiment"]
     assert out["e3"] == ["platform_channel", "platform_device", "referrer_presence"]
+
+
+def test_check_envelope_blank_rule(spark):
+    # Made-up envelopes: each row breaks one part of the envelope check, the first breaks none.
+    from rivulet.operators.validation import check_envelope
+
+    t = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    base = ["event_id_000001", "order_event", "2.3.0", "svc", "ord_1", "trace_0001"]
+    rows = [("ok", base, t, t, 1), ("tab", [base[0], base[1], base[2], "\t", base[4], base[5]], t, t, 1),
+            ("nbsp", [base[0], base[1], " ", base[3], base[4], base[5]], t, t, 1),
+            ("empty", [base[0], base[1], base[2], base[3], "", base[5]], t, t, 1),
+            ("null_trace", [base[0], base[1], base[2], base[3], base[4], None], t, t, 1),
+            ("no_time", base, None, t, 1), ("version0", base, t, t, 0), ("overlong", ["x" * 300] + base[1:], t, t, 1)]
+    data = [(name, *env, et, it, v) for name, env, et, it, v in rows]
+    schema = ("tag string, event_id string, event_type string, producer_version string, source_system string, partition_key string, "
+              "trace_id string, event_time timestamp, ingestion_time timestamp, schema_version int")
+    df = spark.createDataFrame(data, schema)
+    valid = [r["envelope_valid"] for r in check_envelope(df).collect()]
+    assert valid == [True, False, False, False, False, False, False, True]
