@@ -19,7 +19,7 @@ from rivulet.operators.sequence import blocked_row_number
 SHARDS = 16
 ROUNDS = 6
 # A hub is split into parts of at most this share of a shard.
-LARGEST_PART = 0.25
+LARGEST_PART = 0.5
 
 
 def _numbered(rows: DataFrame, groups: list[str], out: str) -> DataFrame:
