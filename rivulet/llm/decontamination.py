@@ -11,6 +11,7 @@ bytes here, so a change to an accented letter can count as two edits.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -174,6 +175,16 @@ def _scan(index: PassageIndex):
     return run
 
 
+def _indices(benchmark: DataFrame) -> Iterator[PassageIndex]:
+    """The benchmark in blocks of bounded size, one after the other."""
+    items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).filter("item_id is not null and text is not null")
+    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    passes = -(-total // PASS_CHARACTERS) or 1
+    for number in range(passes):
+        block = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).orderBy("item_id").collect()
+        yield PassageIndex([r["item_id"] for r in block], pa.array([r["text"] for r in block], pa.string()))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents holding a passage of a benchmark item: (doc_id, item_id, start, end, edits).
 
@@ -181,17 +192,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     to the last, exact to within the edit budget; ``edits`` is the least over these regions. Null and empty texts have
     no leaks, nor do items under ``SHORTEST_ITEM`` letters. Other columns are ignored.
     """
-    items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).filter("item_id is not null and text is not null")
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    passes = -(-total // PASS_CHARACTERS) or 1
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    out = None
-    for number in range(passes):
-        block = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).orderBy("item_id").collect()
-        index = PassageIndex([r["item_id"] for r in block], pa.array([r["text"] for r in block], pa.string()))
-        found = texts.mapInArrow(_scan(index), "doc_id bigint, item_id bigint, start bigint, end bigint, edits bigint")
-        out = found if out is None else out.union(found)
-    return out
+    kind = "doc_id bigint, item_id bigint, start bigint, end bigint, edits bigint"
+    return reduce(DataFrame.union, [texts.mapInArrow(_scan(index), kind) for index in _indices(benchmark)])
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns, that hold no passage of a benchmark item. Null and empty texts stay."""
+
+    def clean(index: PassageIndex):
+        def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches(rows):
+                data, first, _ = normalised(batch["text"])
+                kept = np.ones(batch.num_rows, dtype=bool)
+                kept[index.search(data, first)[:, 0]] = False
+                yield batch.filter(pa.array(kept))
+
+        return run
+
+    for index in _indices(benchmark):
+        docs = docs.mapInArrow(clean(index), docs.schema)
+    return docs
 
 
 def leaked_passages(spark: SparkSession, data_dir: str) -> DataFrame:

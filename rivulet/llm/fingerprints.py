@@ -10,6 +10,8 @@ others can't be alike enough.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,17 +42,20 @@ def signatures(text: Column) -> Column:
     A text of fewer than two words is one signature, whatever it is made of. An empty or null text has none.
     """
     text = F.coalesce(text, F.lit(""))
-    content = lambda words: F.filter(words, lambda w: ~w.isin(*COMMON))
-    chain = lambda words, i: F.hash(F.get(words, i), F.slice(content(F.slice(words, i + 2, REACH)), 1, CHAIN))
+    common = F.lit(0)
 
     def of(words: Column) -> Column:
-        before = lambda i: F.slice(words, F.greatest(i - GAP, F.lit(0)) + 1, F.least(i, F.lit(GAP)))
-        anchor = lambda i: F.get(words, i).isin(*COMMON) | ~F.exists(before(i), lambda w: w.isin(*COMMON))
-        anchors = F.filter(F.sequence(F.lit(0), F.size(words) - 1), anchor)
-        return F.when(F.size(words) > 1, F.transform(anchors, lambda i: chain(words, i))).otherwise(F.array(F.hash(text)))
-
+        # Content words as numbers, common words as 0: the searches around a place then need no text.
+        marked = F.transform(words, lambda w: F.when(w.isin(*COMMON), common).otherwise(F.hash(w)))
+        return let(marked, lambda m: F.transform(anchors(m), lambda i: F.hash(F.get(words, i), chain(m, i))))
+
+    # Single places are read with get, since slice would copy the whole array each time.
+    chain = lambda m, i: F.slice(F.array_remove(F.array(*[F.get(m, i + k) for k in range(1, REACH + 1)]), common), 1, CHAIN)
+    alone = lambda m, i: reduce(and_, [F.coalesce(F.get(m, i - k) != common, F.lit(True)) for k in range(1, GAP + 1)])
+    anchors = lambda m: F.filter(F.sequence(F.lit(0), F.size(m) - 1), lambda i: (F.get(m, i) == common) | alone(m, i))
     words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-    return F.when(text == "", F.array().cast("array<int>")).otherwise(F.array_sort(F.array_distinct(let(words, of))))
+    found = let(words, lambda w: F.when(F.size(w) > 1, of(w)).otherwise(F.array(F.hash(text))))
+    return F.when(text == "", F.array().cast("array<int>")).otherwise(F.sort_array(F.array_distinct(found)))
 
 
 def fingerprint(members: Column) -> Column:
