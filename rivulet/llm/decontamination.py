@@ -41,6 +41,10 @@ def normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Folded bytes with one space between words, the offset of each text, and where each byte stood before."""
     data, offsets = buffers(texts)
     folded = _FOLD[data]
+    # Accented capitals of Latin-1 are two bytes, C3 and 80 to 9E; their small letters come 20 later. D7 is a sign.
+    accented = np.flatnonzero(folded[:-1] == 0xC3) + 1
+    accented = accented[(folded[accented] <= 0x9E) & (folded[accented] != 0x97)]
+    folded[accented] += 0x20
     word = folded != 0
     keep = word.copy()
     keep[1:] |= word[:-1]
