@@ -32,7 +32,7 @@ CHUNK_SHINGLES = 4_000_000
 # A block with more members is passed on whole instead of being searched.
 LARGEST_SEARCHED_BLOCK = 4096
 
-SETS = "doc_id bigint, n_shingles bigint, set_hash bigint, counts binary, keys array<bigint>"
+SETS = "doc_id bigint, n_shingles bigint, set_hash bigint, counts binary"
 
 
 def batches(rows: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -123,11 +123,10 @@ def count_points(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.bincount(cell, minlength=n * GROUPS).reshape(n, GROUPS).astype(np.int32)
 
 
-def _describe(words: int, percent: int):
+def _describe(words: int):
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches(rows):
             values, first = shingles(split_words(batch["text"]), words)
-            keys, key_first = group_keys(values, first, percent)
             points = count_points(values, first)
             yield pa.record_batch(
                 {
@@ -135,13 +134,26 @@ def _describe(words: int, percent: int):
                     "n_shingles": pa.array(np.diff(first), pa.int64()),
                     "set_hash": pa.array(set_hashes(values, first)),
                     "counts": pa.array([p.tobytes() for p in points], pa.binary()),
-                    "keys": pa.ListArray.from_arrays(pa.array(key_first, pa.int32()), pa.array(keys.view(np.int64))),
                 }
             )
 
     return run
 
 
+def _block_keys(words: int, percent: int):
+    """The block keys of every set. They take more room than all else about a set, so they are not kept but made when
+    they are dealt out."""
+
+    def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches(rows):
+            values, first = shingles(split_words(batch["text"]), words)
+            keys, key_first = group_keys(values, first, percent)
+            keys = pa.ListArray.from_arrays(pa.array(key_first, pa.int32()), pa.array(keys.view(np.int64)))
+            yield pa.record_batch({"set_hash": pa.array(set_hashes(values, first)), "keys": keys}).filter(pa.array(np.diff(first) > 0))
+
+    return run
+
+
 def _runs(rows: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Joins sorted batches so that every table yielded holds whole runs of equal keys."""
     held: list[pa.RecordBatch] = []
@@ -254,12 +266,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     returned with a null component_id and link with nothing. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets = stored(texts.mapInArrow(_describe(words, percent), SETS), "shingle-sets")
+    sets = stored(texts.mapInArrow(_describe(words), SETS), "shingle-sets")
     rows = sets.select("doc_id", "n_shingles", "set_hash")
     named = sets.filter("n_shingles > 0 and doc_id is not null")
     first = named.groupBy("set_hash").agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n"))
-    keyed = named.groupBy("set_hash").agg(F.first("keys").alias("keys")).select("set_hash", F.explode("keys").alias("key"))
-    met = keyed.withColumn("met", F.count(F.lit(1)).over(Window.partitionBy("key"))).filter("met > 1").drop("met")
+    keyed = texts.filter("doc_id is not null").mapInArrow(_block_keys(words, percent), "set_hash bigint, keys array<bigint>")
+    keyed = keyed.groupBy("set_hash").agg(F.first("keys").alias("keys")).select("set_hash", F.explode("keys").alias("key"))
+    # Sets that are much alike meet in many blocks. Blocks with the same members are one from here on.
+    block = Window.partitionBy("key")
+    met = keyed.withColumns({"met": F.count(F.lit(1)).over(block), "members": F.bit_xor(F.xxhash64("set_hash")).over(block)}).filter("met > 1")
+    met = met.select(F.xxhash64("members", "met").alias("key"), "set_hash").distinct()
     points = named.groupBy("set_hash").agg(F.first("counts").alias("counts"))
     blocks = met.join(points, "set_hash").repartition("key").sortWithinPartitions("key")
     near = connected_components(blocks.mapInArrow(_search_blocks(percent), "node bigint, other bigint"), "node", "other")
