@@ -15,12 +15,19 @@ NAMESPACES = ("bronze", "silver", "gold")
 
 
 def register_tables(spark: SparkSession, root: str, tables: dict[str, str]) -> list[str]:
-    """Registers ``{"namespace.table": path}`` as external Parquet tables; returns the qualified names."""
+    """Registers ``{"namespace.table": path}`` as external Parquet tables; returns the qualified names.
+
+    An external table of the same name is registered anew, which leaves its files alone. A managed table is never
+    replaced, since dropping it would delete its data.
+    """
     names = []
     for ns in sorted({name.split(".")[0] for name in tables}):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{root}/{ns}.db'")
     for name, path in tables.items():
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is a managed table and is not replaced")
+            spark.sql(f"DROP TABLE {name}")
         spark.catalog.createTable(name, path=path, source="parquet")
         schema = spark.read.parquet(path).schema
         partitions = [f.name for f in schema.fields if f.name in ("ingest_date", "window_date", "batch_id")]

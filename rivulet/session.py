@@ -56,18 +56,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def spread(df):
-    """Spreads CPU-heavy row work over all cores when the input arrives in fewer partitions than that.
-
-    A large table is scanned in many splits and is returned unchanged; a small table in one Parquet row group
-    would otherwise be parsed by a single task. The round-robin repartition happens only in the second case.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the (possibly distributed) file system that holds it."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -159,12 +159,14 @@ def with_envelope(
     """Stamps domain rows with the nine envelope fields.
 
     Ids are md5 digests of the row's canonical JSON, so a retried row keeps its id and trace; the clock is a
-    parameter, so runs are repeatable. ``event_time`` is cut to whole seconds, falling back to the clock.
+    parameter, so runs are repeatable. A trace id or partition key that the row already has is kept. ``event_time`` is cut to whole seconds, falling back to the clock.
     """
     spec = DOMAINS[domain]
     event_type = spec["event_type"]
     domain_cols = [c for c in df.columns if c not in ENVELOPE_COLUMNS]
-    row_json = F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS)
+    whole = JSON_OPTIONS | {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}  # rows can differ in microseconds only
+    row_json = F.to_json(F.struct(*[F.col(c) for c in df.columns]), whole)
+    given = lambda c, made: F.coalesce(F.col(c).cast("string"), made) if c in df.columns else made
     now = F.lit(clock).cast("timestamp")
     event_time = F.col("event_time") if "event_time" in df.columns else F.lit(None).cast("timestamp")
     envelope = [
@@ -175,7 +177,7 @@ def with_envelope(
         F.lit(producer_version).alias("producer_version"),
         F.lit(schema_version).cast("int").alias("schema_version"),
         F.lit(source_system).alias("source_system"),
-        F.col(spec["key"]).cast("string").alias("partition_key"),
-        F.concat(F.lit("trace_"), F.md5(F.concat(F.lit("trace:"), row_json))).alias("trace_id"),
+        given("partition_key", F.col(spec["key"]).cast("string")).alias("partition_key"),
+        given("trace_id", F.concat(F.lit("trace_"), F.md5(F.concat(F.lit("trace:"), row_json)))).alias("trace_id"),
     ]
     return df.select(*envelope, *[F.col(c) for c in domain_cols])
