@@ -52,7 +52,7 @@ class CountTree:
             if label[seed] >= 0:
                 continue
             label[seed], queue = seed, [seed]
-            while queue:
+            while queue and (label < 0).any():
                 found, _ = self.near(self.points[queue.pop()])
                 found = found[label[found] < 0]
                 label[found] = seed

@@ -29,6 +29,8 @@ from rivulet.llm.words import mix, shingles, split_words
 BATCH_BYTES = 4_000_000
 # Size of the chunks that a large group is cut into, in shingles (eight bytes each); a task compares two of them.
 CHUNK_SHINGLES = 4_000_000
+# Sets with so many members together are compared with one in a single step, or a single larger set.
+COMPARED_AT_ONCE = 500_000
 # A block with more members is passed on whole instead of being searched.
 LARGEST_SEARCHED_BLOCK = 4096
 
@@ -203,31 +205,35 @@ def linked_sets(sets: list[np.ndarray], points: np.ndarray, percent: int) -> tup
     Candidates come from the tree, likeliest first. Two sets already connected need no comparison.
     """
     tree = CountTree(points, percent)
-    parent = np.arange(len(sets))
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
     links, compared = [], 0
     roots = np.arange(len(sets))
+    first = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int64)
+    known, members = np.unique(np.concatenate(sets), return_inverse=True) if len(sets) else (np.zeros(0), np.zeros(0))
+    members = members.astype(np.int32)
+    held = np.zeros(len(known), dtype=bool)
     for i in range(len(sets)):
         found, bound = tree.near(points[i])
         found, bound = found[found < i], bound[found < i]
         found = found[np.argsort(-bound, kind="stable")]
-        found = found[roots[found] != roots[i]]
-        while len(found):
-            j, found = int(found[0]), found[1:]
-            a, b = sets[i], sets[j]
-            compared += 1
-            common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum()) if len(b) else 0
-            if common >= needed_overlap(len(a), len(b), percent):
-                links.append((i, j))
-                parent[root(i)] = root(j)
-                roots[roots == roots[i]] = roots[j]
-                found = found[roots[found] != roots[i]]
+        held[members[first[i] : first[i + 1]]] = True
+        at, many = 0, 1  # one candidate first, since it often settles all others, then more and more at once
+        while at < len(found):
+            some = found[at : at + many]
+            some = some[: max(1, int(np.searchsorted(np.cumsum(first[some + 1] - first[some]), COMPARED_AT_ONCE, side="right")))]
+            at, many = at + len(some), many * 8
+            some = some[roots[some] != roots[i]]
+            if not len(some):
+                continue
+            compared += len(some)
+            size = first[some + 1] - first[some]
+            start = np.cumsum(size) - size
+            place = np.repeat(first[some] - start, size) + np.arange(size.sum())
+            common = np.add.reduceat(held[members[place]], start, dtype=np.int64)
+            for j in some[common >= needed_overlap(len(sets[i]), size, percent)]:
+                if roots[i] != roots[j]:
+                    links.append((i, int(j)))
+                    roots[roots == roots[i]] = roots[j]
+        held[members[first[i] : first[i + 1]]] = False
     return links, compared
 
 
