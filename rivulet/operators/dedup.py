@@ -31,11 +31,11 @@ LATEST_ORDER = ("event_time", "ingestion_time", "event_id")
 def first_copies(df: DataFrame, key: str = "event_id", order: Sequence[str] = ("ingestion_time", "event_time"), whole_row: bool = False) -> DataFrame:
     """One row per ``key``: the copy with the least ``order`` (the earliest ingested).
 
-    With ``whole_row``, ties are broken by a hash of all columns, so the choice depends on the copies alone and not on
-    how they are stored; all columns are then read.
+    With ``whole_row``, ties are broken by all other columns in turn, a filled one before an empty one, so the choice
+    depends on the copies alone and not on how they are stored; all columns are then read.
     """
-    tie = [F.xxhash64(*sorted(df.columns))] if whole_row else []
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in order], *tie)
+    order = [*order, *sorted(set(df.columns) - {key, *order})] if whole_row else order
+    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
     return df.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
 
 

@@ -1,4 +1,5 @@
-WITH e AS (SELECT * FROM payment_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingestion_time) = 1),
+WITH e AS (SELECT * FROM payment_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingestion_time, event_time, trace_id, source_system, producer_version,
+           authorised_amount, captured_amount, payment_status) = 1),
 p AS (SELECT payment_id, arg_max(struct_pack(order_id := order_id, payment_status := payment_status, payment_method := payment_method,
                currency := currency, payment_amount := payment_amount,
                net_captured := coalesce(captured_amount, 0) - coalesce(refunded_amount, 0)), (event_time, ingestion_time, event_id)) AS l,
