@@ -30,7 +30,7 @@ def topic_of(text: Column) -> Column:
     return (
         F.when(F.regexp_count(text, F.lit(r" \| ")) >= 5, "table")
         .when(text.contains("@"), "contact")
-        .when(F.lower(F.left(text, F.lit(200))).contains("licen"), "licence")
+        .when(F.lower(text).contains("licen"), "licence")
         .otherwise("prose")
     )
 

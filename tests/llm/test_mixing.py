@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from rivulet import tables
-from rivulet.llm.mixing import mix_documents, mixed_documents, rake
+from rivulet.llm.mixing import mix_documents, mixed_documents, rake, topic_of
 
 
 def fit(cells: dict, targets: list[dict], keep: float, rounds: int) -> dict:
@@ -44,6 +44,13 @@ def test_sample_follows_targets(spark, sf001):
         assert kept[lang] / sum(kept.values()) == pytest.approx(power[lang] / sum(power.values()), abs=0.05)
 
 
+def test_topics_are_read_from_the_whole_text(spark):
+    long = "some words " * 100
+    texts = {"licence": f"{long}Published under the MIT License.", "contact": f"{long}a@b", "table": long + "x | " * 6, "prose": long}
+    docs = spark.createDataFrame(list(texts.items()), "wanted string, text string")
+    assert all(r.wanted == r.topic for r in docs.select("wanted", topic_of(docs["text"]).alias("topic")).collect())
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, None, 1), (1, "a b", None, "en", 2), (1, "a b", None, "en", 3), (2, "", "s", None, 4)] + [(i, f"w {i} | x", "s", "en", i) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, source string, lang string, tokens int")
