@@ -4,8 +4,10 @@ Letters and digits count; case, punctuation and spacing don't. Each benchmark it
 If a region of n characters occurs in a document with at most e edits, the two share at least n + 1 - q - q*e
 q-grams, all on diagonals (document position minus item position) at most e apart. So shared q-grams are counted per
 region and band of diagonals, bands overlapping by half, and only bands that reach that number are aligned. The
-alignment, an edit distance within the band, decides. No leak within the edit budget is missed. Characters are UTF-8
-bytes here, so a change to an accented letter can count as two edits.
+alignment, an edit distance within the band, decides. No copied passage that holds a whole region within its edit
+budget is missed; every passage of ``REGION + STRIDE`` characters holds one. Items too short for this are found where
+all their words stand in a row, unchanged. Characters are UTF-8 bytes here, so a change to an accented letter can count
+as two edits.
 """
 
 from __future__ import annotations
@@ -23,11 +25,13 @@ from rivulet.llm.shingle_join import batches
 from rivulet.llm.words import buffers
 
 Q = 12
-REGION = 96
+REGION = 48
+# Regions of an item begin at most so many characters apart.
+STRIDE = 12
 # One edit per so many characters of a region is allowed.
 CHARACTERS_PER_EDIT = 20
-# Items with fewer letters and digits say too little to be recognised, and are left out.
-SHORTEST_ITEM = 40
+# Shorter items are searched word for word, without edits.
+SHORTEST_EDITED = 40
 # Benchmark characters searched in one pass over the documents; a larger benchmark takes several passes.
 PASS_CHARACTERS = 4_000_000
 _TABLE_BITS = 24
@@ -67,21 +71,26 @@ def _grams(data: np.ndarray) -> np.ndarray:
 
 
 class PassageIndex:
-    """Regions of benchmark items and their q-grams."""
+    """Regions of benchmark items and their q-grams, and short items as they are."""
 
     def __init__(self, ids: list, texts: pa.Array):
         data, first, _ = normalised(texts)
         self.ids, starts, lengths, owner = ids, [], [], []
+        short: dict[int, dict[bytes, list[int]]] = {}
         for i in range(len(ids)):
             size = int(first[i + 1] - first[i])
-            if size < SHORTEST_ITEM:
+            if size < SHORTEST_EDITED:
+                words = data[first[i] : first[i + 1]].tobytes().strip(b" ")
+                if words:
+                    short.setdefault(len(words), {}).setdefault(words, []).append(i)
                 continue
-            pieces = max(1, -(-(size - REGION) // (REGION // 2)) + 1)
+            pieces = max(1, -(-(size - REGION) // STRIDE) + 1)
             length = min(size, REGION)
             at = np.linspace(0, size - length, pieces).astype(int)
             starts += (first[i] + at).tolist()
             lengths += [length] * pieces
             owner += [i] * pieces
+        self.short = short
         self.length = np.array(lengths, dtype=np.int64)
         self.owner = np.array(owner, dtype=np.int64)
         self.edits = np.maximum(1, self.length // CHARACTERS_PER_EDIT)
@@ -132,6 +141,42 @@ class PassageIndex:
         good = edits <= self.edits[region]
         return np.stack([text[good], region[good], begin[good], edits[good]], axis=1)
 
+    def search_short(self, data: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Rows (text, item, start, stop) of every short item that stands in the texts as whole words."""
+        found = [np.zeros((0, 4), dtype=np.int64)]
+        if not self.short or not len(data):
+            return found[0]
+        border = np.append(data == 32, True)
+        begins = ~border[:-1]
+        begins[1:] &= data[:-1] == 32
+        border[first] = True  # texts follow each other without a space
+        starts = first[first < len(data)]
+        begins[starts] = data[starts] != 32
+        begins = np.flatnonzero(begins)
+        for size, items in self.short.items():
+            at = begins[begins + size <= len(data)]
+            at = at[border[at + size]]
+            wanted = np.frombuffer(b"".join(items), dtype=np.uint8).reshape(-1, size)
+            for column in range(min(size, 4)):  # rules out most places before whole strings are compared
+                known = np.zeros(256, dtype=bool)
+                known[wanted[:, column]] = True
+                at = at[known[data[at + column]]]
+            if not len(at):
+                continue
+            here = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, size)[at]).view(f"S{size}").ravel()
+            keys = wanted.view(f"S{size}").ravel()
+            order = np.argsort(keys)
+            place = order[np.minimum(np.searchsorted(keys[order], here), len(keys) - 1)]
+            text = np.searchsorted(first, at, side="right") - 1
+            same = (keys[place] == here) & (at + size <= first[text + 1])
+            at, place, text = at[same], place[same], text[same]
+            owners = list(items.values())
+            n = np.array([len(o) for o in owners])[place]
+            owner = np.array([i for k in place for i in owners[k]], dtype=np.int64)
+            at, text = np.repeat(at, n), np.repeat(text, n)
+            found.append(np.stack([text, owner, at, at + size], axis=1))
+        return np.concatenate(found)
+
     def align(self, data: np.ndarray, low: np.ndarray, high: np.ndarray, region: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least edit distance of each region to any stretch of its text within its band, and where the band
         begins. All candidates are aligned side by side, one region character at a time."""
@@ -165,6 +210,9 @@ def _scan(index: PassageIndex):
                 end = min(begin + int(index.length[region]), int(first[text + 1])) - 1
                 span = found.setdefault((text, int(index.owner[region])), [begin, end, edits])
                 span[0], span[1], span[2] = min(span[0], begin), max(span[1], end), min(span[2], edits)
+            for text, item, begin, end in index.search_short(data, first).tolist():
+                span = found.setdefault((text, item), [begin, end - 1, 0])
+                span[0], span[1] = min(span[0], begin), max(span[1], end - 1)
             characters = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)]) if found else None
             place = lambda text, at: int(characters[origin[at]] - characters[offsets[text]])
             out = [(t, index.ids[i], place(t, s), place(t, e) + 1, d) for (t, i), (s, e, d) in sorted(found.items())]
@@ -193,8 +241,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents holding a passage of a benchmark item: (doc_id, item_id, start, end, edits).
 
     One row per document row and item. ``start`` and ``end`` are code points of the text, from the first region found
-    to the last, exact to within the edit budget; ``edits`` is the least over these regions. Null and empty texts have
-    no leaks, nor do items under ``SHORTEST_ITEM`` letters. Other columns are ignored.
+    to the last, exact to within the edit budget; ``edits`` is the least over these regions. Items under
+    ``SHORTEST_EDITED`` characters are found as whole words without edits, even single words. Null and empty texts have
+    no leaks. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     kind = "doc_id bigint, item_id bigint, start bigint, end bigint, edits bigint"
@@ -210,6 +259,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 data, first, _ = normalised(batch["text"])
                 kept = np.ones(batch.num_rows, dtype=bool)
                 kept[index.search(data, first)[:, 0]] = False
+                kept[index.search_short(data, first)[:, 0]] = False
                 yield batch.filter(pa.array(kept))
 
         return run

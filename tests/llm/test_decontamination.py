@@ -53,10 +53,24 @@ def test_several_passes_equal_one(spark, sf001, monkeypatch):
     assert sorted(map(tuple, leaked_passages(spark, sf001).collect())) == once
 
 
+def test_parts_of_long_items_and_short_items_are_found(spark):
+    rng = random.Random(9)
+    long = prose(rng, 120)
+    items = [(0, long), (1, "Who wrote it, and when?"), (2, "Who wrote it, and when?"), (3, "été 1914")]
+    parts = [long[at : at + decontamination.REGION + decontamination.STRIDE + 12] for at in range(0, 400, 7)]
+    docs = [(i, f"{prose(rng, 20)} {p} {prose(rng, 20)}") for i, p in enumerate(parts)]
+    docs += [(1000, "So: who wrote it and WHEN"), (1001, "who wrote it and whenever"), (1002, "xwho wrote it and when"), (1003, "L'ÉTÉ 1914."), (1004, "who wrote it"), (1005, "and when")]
+    got = {tuple(r) for r in find_leaks(spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string")).collect()}
+    assert {r[:2] for r in got} == {(i, 0) for i in range(len(parts))} | {(1000, 1), (1000, 2), (1003, 3)}
+    assert {(1000, 1, 4, 25, 0), (1003, 3, 2, 10, 0)} <= got
+    kept = decontamination.without_leaks(spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    assert {r.doc_id for r in kept.collect()} == {1001, 1002, 1004, 1005}
+
+
 def test_odd_rows(spark):
     text = "the quick brown fox jumps over the lazy dog while seven wizards box"
     items = spark.createDataFrame([(1, text), (1, text), (2, "short"), (None, text), (3, None)], "item_id int, text string")
     docs = spark.createDataFrame([(None, text, 1), (7, text, 2), (7, text, 3), (8, "", 4), (9, None, 5), (10, "short", 6)], "doc_id int, text string, item_id int")
     got = sorted({tuple(r)[:2] for r in find_leaks(docs, items).collect()}, key=str)
-    assert got == [(7, 1), (None, 1)]
+    assert got == [(10, 2), (7, 1), (None, 1)]
     assert find_leaks(docs.limit(0), items).collect() == [] and find_leaks(docs, items.limit(0)).collect() == []
