@@ -3,7 +3,8 @@
 Each page is read into a tree of elements. Every paragraph passes points for its length and its commas to its
 ancestors, fewer the farther up; a container's points are discounted by the share of its text that is inside links.
 The container with the most points is the article, together with those siblings that score or read alike. Menus,
-headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out before.
+headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out before, unless they turn
+out to be wrapped around the article.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rivulet import tables
 
 # Elements whose contents are never article text.
-DROPPED = frozenset("script style noscript template nav header footer aside form button select textarea input svg iframe object head dialog menu".split())
+DROPPED = frozenset("script style noscript template nav footer aside button select textarea input svg iframe object head dialog menu".split())
+# Elements that mostly stand around an article, but can also hold it.
+WRAPPERS = frozenset(("form", "header"))
 # Elements whose contents are characters only, up to their end tag.
 RAW = frozenset("script style textarea title noscript iframe".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -31,27 +34,40 @@ CONTAINERS = BLOCKS - {"p", "br", "hr", "h1", "h2", "h3", "h4", "h5", "h6", "li"
 ENDS_PARAGRAPH = BLOCKS - {"br", "td", "th", "tr", "tbody", "thead", "tfoot", "summary", "figcaption", "html", "body"}
 # Start tags that end an open element of the same kind.
 SAME_KIND = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
-# Names in class, id or role that mark parts around an article.
-AROUND = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|"
-    r"pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo|search)(?![a-z])"
+# Names in class, id or role that mark parts around an article. A name counts as a whole: it may join several of these
+# words and words of place or form, but "has-sidebar" or "article-header" say something else.
+_AROUND = (
+    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|"
+    r"pagination|popup|promo[a-z]*|related|share|sharing|sidebar|social|sponsor[a-z]*|subscribe|toolbar|widget|complementary|contentinfo|search)\d*"
 )
+_PLACE = (
+    r"(?:site|page|global|main|top|bottom|left|right|primary|secondary|posts?|articles?|entry|story|stories|section|list|links?|items?|buttons?|icons?|bar|box|block|"
+    r"area|container|wrapper|wrap|inner|outer|slot|unit|form|signup|thread|\d+)"
+)
+AROUND = re.compile(rf"(?!(?:article|post|entry|story|section)[-_]+header)(?:{_PLACE}[-_]+)*{_AROUND}(?:[-_]+(?:{_AROUND}|{_PLACE}))*")
+# Reader comments can be longer than the article, so their length never makes them one.
+COMMENTS = re.compile(r"(?<![a-z])(?:comments?|disqus)(?![a-z])")
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 SPACE = re.compile(r"\s+")
 SIBLING_SHARE = 0.2
+# Elements that hold an article by their meaning, the narrowest first.
+ARTICLES = ("article", "main")
+# Text of so many characters reads as a paragraph.
+PARAGRAPH = 25
 # Elements nested deeper than this count as side by side, so that endless unclosed tags stay cheap.
 DEEPEST = 300
 
 
 class Element:
-    """An element of the page. ``parts`` holds its text pieces and child elements in page order."""
+    """An element of the page. ``parts`` holds its text pieces and child elements in page order. An element is left out
+    if ``skipped``; ``wrapper`` says that it may still turn out to hold the article."""
 
-    __slots__ = ("depth", "length", "linked", "name", "parent", "parts", "points", "skipped")
+    __slots__ = ("depth", "length", "linked", "name", "parent", "parts", "points", "skipped", "wrapper")
 
-    def __init__(self, name: str, parent: Element | None, skipped: bool = False):
-        self.name, self.parent, self.skipped = name, parent, skipped
+    def __init__(self, name: str, parent: Element | None, skipped: bool = False, wrapper: bool = False):
+        self.name, self.parent, self.skipped, self.wrapper = name, parent, skipped, wrapper
         self.parts: list[str | Element] = []
         self.points, self.length, self.linked = 0.0, 0, 0
         self.depth = parent.depth + 1 if parent else 0
@@ -91,9 +107,11 @@ def parse(page: str) -> Element:
             if node.name == kind:
                 here = node.parent
                 break
-        around = " ".join(x or y or z for x, y, z in NAMES.findall(found[3])).lower() if found[3] else ""
-        skipped = name in DROPPED or bool(around and name not in ("article", "main") and AROUND.search(around)) or bool(found[3] and HIDDEN.search(found[3]))
-        node = Element(name, here, skipped)
+        names = " ".join(x or y or z for x, y, z in NAMES.findall(found[3])).lower().split() if found[3] else []
+        around = [x for x in names if AROUND.fullmatch(x)] if name not in ("article", "main") else []
+        gone = name in DROPPED or bool(found[3] and HIDDEN.search(found[3]))
+        marked = bool(around) or name in WRAPPERS
+        node = Element(name, here, gone or marked, marked and not gone and not any(map(COMMENTS.search, around)))
         here.parts.append(node)
         if name in VOID or found[3].endswith("/") and name in ("svg", "path"):
             continue
@@ -103,13 +121,48 @@ def parse(page: str) -> Element:
                 node.skipped = True
             at = end.end() if end else len(page)
             continue
-        if node.depth < DEEPEST or skipped:
+        if node.depth < DEEPEST or node.skipped:
             here = node
     if at < len(page):
         here.parts.append(unescape(page[at:]))
     return root
 
 
+def keep_wrappers(root: Element) -> None:
+    """Takes back the mark of marked elements that hold the article.
+
+    These are elements with a main element, forms with an article, headers of an article, and whatever has most of the
+    page's text outside links while no article stands elsewhere.
+    """
+    tree, open_ = [], [root]
+    while open_:
+        node = open_.pop()
+        tree.append(node)
+        open_.extend(x for x in reversed(node.parts) if isinstance(x, Element) and (x.wrapper or not x.skipped))
+    if not any(n.skipped for n in tree):
+        return
+    prose = {n: 0 if n.name == "a" else sum(len(x.strip()) for x in n.parts if isinstance(x, str)) for n in tree}
+    holds = {n: {n.name} & set(ARTICLES) for n in tree}
+    seen = dict.fromkeys(tree, 0)  # articles with text in an element that no marked element hides
+    for node in reversed(tree):  # children first
+        seen[node] += node.name in ARTICLES and prose[node] > 0
+        if node.parent is not None:
+            prose[node.parent] += prose[node] if node.name != "a" else 0
+            holds[node.parent] |= holds[node]
+            seen[node.parent] += 0 if node.skipped else seen[node]
+    articles = seen[root]
+    # Per element: whether it is marked or in a marked one, and how many articles it is in.
+    hidden, within = {root: False}, {root: 0}
+    for node in tree[1:]:
+        within[node] = within[node.parent] + (node.name in ARTICLES)
+        if node.skipped and not hidden[node.parent]:
+            most = prose[node] >= PARAGRAPH and 2 * prose[node] > prose[root] and articles <= within[node]
+            if most or "main" in holds[node] or (node.name == "form" and "article" in holds[node]) or (node.name == "header" and within[node]):
+                node.skipped = False
+                articles += seen[node]
+        hidden[node] = hidden[node.parent] or node.skipped
+
+
 def elements(root: Element) -> list[Element]:
     """All elements that are not left out, parents before children."""
     out, open_ = [], [root]
@@ -156,7 +209,7 @@ def score(root: Element) -> Element | None:
             node.linked = node.length
         if own and node.name != "a":
             text = "".join(x for x in node.parts if isinstance(x, str))
-            points = own / 100 + text.count(",") + text.count("、") + (1 if own >= 25 else 0)
+            points = own / 100 + text.count(",") + text.count("、") + (1 if own >= PARAGRAPH else 0)
             above, share = node if node.name in CONTAINERS else node.parent, 1.0
             while above is not None and share > 0.05:
                 above.points += points * share
@@ -176,6 +229,7 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     root = parse(page)
+    keep_wrappers(root)
     best = score(root)
     if best is None:
         return ""

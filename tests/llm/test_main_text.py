@@ -27,6 +27,9 @@ PAGES = {
         f"{LONG} {LONG}",
     ),
     "inline markup, lists and tables": (f"<main><p>{LONG} <b>bo</b>ld<br>line</p><ul><li>one<li>two</ul><table><tr><td>a<td>b</table></main>", f"{LONG} bold line one two a b"),
+    "wrapper named after its sidebar": (f'<div class="content has-sidebar"><p>{LONG}</p><div class="sidebar">Side</div></div>', LONG),
+    "form around the page": (f'<form id=f><div class="site-header">Site</div><article><p>{LONG}</p></article><div class="related-posts">{LONG} {LONG}</div></form>', LONG),
+    "comments longer than the article": (f'<div><p>{LONG}</p></div><div id="comments"><article>{LONG} {LONG} {LONG}</article></div>', LONG),
     "no markup": ("Just  text\n&lt;here&gt;", "Just text <here>"),
     "only links and menus": ("<nav>Menu</nav><script>x</script>", ""),
     "empty": ("", ""),
@@ -43,6 +46,7 @@ def test_layouts(name):
 def test_endless_unclosed_tags_stay_cheap():
     start = time.time()
     assert main_text("<b><div>" * 50_000 + LONG) == LONG
+    assert main_text("<form><div class=widget>" * 50_000 + LONG) == LONG
     assert main_text("<a </b>< <" + "<p" * 20_000) is not None
     assert time.time() - start < 20
 
