@@ -2,8 +2,9 @@
 
 Each page is read into a tree of elements. Every paragraph passes points for its length and its commas to its
 ancestors, fewer the farther up; a container's points are discounted by the share of its text that is inside links.
-The container with the most points is the article, together with those siblings that score or read alike. Menus,
-headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out before, unless they turn
+The container with the most points leads to the article: all of the article or main element around it, together with
+those siblings that score or read alike, or all of a page that has neither, except blocks of links. Menus, headers,
+footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out before, unless they turn
 out to be wrapped around the article.
 """
 
@@ -224,6 +225,22 @@ def score(root: Element) -> Element | None:
     return max(containers, key=lambda n: n.points, default=None)
 
 
+def whole_article(best: Element) -> Element:
+    """The element that holds all of the article whose best container is given: the outermost article around it, or else
+    the outermost main element, or else the whole page, from which blocks made of links are then left out."""
+    above = [best]
+    while above[-1].parent is not None:
+        above.append(above[-1].parent)
+    for name in ARTICLES:
+        if named := [n for n in above if n.name == name]:
+            return named[-1]
+    for inner, outer in zip(above, above[1:], strict=False):
+        for part in outer.parts:
+            if isinstance(part, Element) and part is not inner and part.name in BLOCKS and not re.fullmatch("h[1-6]", part.name):
+                part.skipped = part.skipped or 2 * part.linked > part.length
+    return above[-1]
+
+
 def main_text(page: str | None) -> str:
     """The article of one page as plain text; empty where there is none."""
     if not page:
@@ -233,6 +250,7 @@ def main_text(page: str | None) -> str:
     best = score(root)
     if best is None:
         return ""
+    best = whole_article(best)
     if best.parent is None:
         return " ".join(blocks(best))
     out = []

@@ -27,8 +27,17 @@ PAGES = {
         f"{LONG} {LONG}",
     ),
     "inline markup, lists and tables": (f"<main><p>{LONG} <b>bo</b>ld<br>line</p><ul><li>one<li>two</ul><table><tr><td>a<td>b</table></main>", f"{LONG} bold line one two a b"),
+    "sections of an article": (
+        f"<div><nav>Menu</nav><article><header><h1>Title</h1></header><p>Intro</p><div><div><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div></div><section>Short.</section><ul><li>one</ul></article></div>",
+        f"Title Intro {LONG} {LONG} {LONG} Short. one",
+    ),
+    "sections without an article": (
+        f"<div><ul><li><a href=a>Home</a><li><a href=b>News</a></ul><div><h1>Title</h1><div><p>{LONG}</p><p>{LONG}</p></div><div>Short.</div></div></div>",
+        f"Title {LONG} {LONG} Short.",
+    ),
     "wrapper named after its sidebar": (f'<div class="content has-sidebar"><p>{LONG}</p><div class="sidebar">Side</div></div>', LONG),
     "form around the page": (f'<form id=f><div class="site-header">Site</div><article><p>{LONG}</p></article><div class="related-posts">{LONG} {LONG}</div></form>', LONG),
+    "marked wrapper": (f'<div class="widget"><p>{LONG}</p><p>{LONG}</p></div><div>Left over</div>', f"{LONG} {LONG} Left over"),
     "comments longer than the article": (f'<div><p>{LONG}</p></div><div id="comments"><article>{LONG} {LONG} {LONG}</article></div>', LONG),
     "no markup": ("Just  text\n&lt;here&gt;", "Just text <here>"),
     "only links and menus": ("<nav>Menu</nav><script>x</script>", ""),
