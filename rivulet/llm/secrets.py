@@ -27,7 +27,8 @@ FORMS = (
     ("hex", r"([0-9a-f]{24,})", 24),
 )
 RANDOM = "random"
-LONG = r"([A-Za-z0-9+/_=-]{20,})"
+# An equals sign ends a string, as padding or after a name, so a value assigned to a name is a string of its own.
+LONG = r"([A-Za-z0-9+/_-]{20,}=*)"
 # Encodings: what a string must look like, its alphabet in order, and at what share of places an ordinary identifier of
 # that look changes between small letters, capitals and digits.
 ENCODINGS = (

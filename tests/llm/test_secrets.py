@@ -59,6 +59,17 @@ def test_random_strings_are_told_from_ordinary_ones(spark):
     assert not any(rows[i] for i in range(len(keys), len(rows)))
 
 
+def test_values_assigned_without_a_space_are_found(spark):
+    """The keys are made up for the test."""
+    rng = np.random.default_rng(2)
+    names = ["AWS_SECRET_ACCESS_KEY=", "auth=", "export SESSION_SIGNING_KEY_2="]
+    keys = [base64.b64encode(rng.bytes(31)).decode() for _ in range(60)]
+    docs = spark.createDataFrame([(i, names[i % 3] + k) for i, k in enumerate(keys)], "doc_id int, text string")
+    rows = {r.doc_id: [s.value for s in r.random] for r in find_secrets(docs).collect()}
+    assert all(rows[i] in ([], [k]) for i, k in enumerate(keys))
+    assert sum(bool(found) for found in rows.values()) >= 0.85 * len(keys)
+
+
 def test_limits_follow_the_number_of_strings(spark):
     """One string as telling as 1/64 is a find alone, and none among a hundred ordinary ones."""
     ordinary, telling = "abcdefghijklmnopqrstuvwx", "aB3dE6gH9jK2mN5pQ8sT1vwx"
