@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet import tables
-from rivulet.operators import audits, commerce, gold, nested, rules, silver
+from rivulet.operators import audits, baskets, commerce, gold, nested, rules, silver
 from rivulet.operators.anomalies import detect_anomalies
 from rivulet.operators.dedup import first_copies
 from rivulet.operators import repair
@@ -141,6 +141,11 @@ def order_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect_anomalies(windows, ["order_currency"], "window_start", "order_count", 20, 3.0)
 
 
+def products_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of products found in one order, how often, and how much more often than by chance."""
+    return baskets.products_ordered_together(_orders(spark, data_dir))
+
+
 def refine_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintains silver_orders by merging order events in two ingestion-time batches, the second merged twice.
 

@@ -57,6 +57,12 @@ def replay_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resume_consumer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every consumer group the log messages that it has not stored yet."""
+    messages = _log(spark, data_dir)
+    return log.read_ranges(messages, log.unread_ranges(messages, tables.read(spark, data_dir, tables.COMMITS)))
+
+
 def expire_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log store after seven-day retention as of 2026-03-12 00:00 UTC; bronze is not touched.
 
