@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rivulet import tables
 from rivulet.functions.columns import utc_date
-from rivulet.operators import validation
+from rivulet.operators import dead_letters, validation
 from rivulet.session import run_folder
 from rivulet.sources import bronze, log, parse
 
@@ -120,6 +120,26 @@ def validate_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repairs the quarantined messages of the log. Those that are valid now are written as typed events per domain, the others back
+    to quarantine with their raw value and what is still wrong."""
+    root = run_folder(spark, "repair_quarantined_events")
+    validation.validate_messages(_log(spark, data_dir)).select("topic", "partition", "offset", "domain", "value", "is_valid").write.parquet(f"{root}/checked")
+    quarantined = spark.read.parquet(f"{root}/checked").filter("not is_valid").drop("is_valid")
+    dead_letters.repair_messages(quarantined).write.parquet(f"{root}/repaired")
+    repaired = spark.read.parquet(f"{root}/repaired")
+    repaired.filter("not is_valid").select("topic", "partition", "offset", "domain", F.col("original").alias("value"), "violations").write.parquet(f"{root}/quarantine")
+    for domain in tables.DOMAINS:
+        valid = repaired.filter("is_valid").filter(F.col("domain") == domain).select("topic", "partition", "offset", "value")
+        parse.parse_events(valid, domain).drop("parsed").write.parquet(f"{root}/valid_{domain}")
+    return repaired.select("topic", "partition", "offset", "domain", F.col("is_valid").alias("repaired"), "violations", "trace_id")
+
+
+def validator_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages on which the published contract, the contract with formats checked and the envelope check disagree."""
+    return dead_letters.validator_disagreements(_log(spark, data_dir))
+
+
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contract violation of every raw message: one row per message, path and rule."""
     return validation.violation_rows(validation.validate_messages(_log(spark, data_dir)))
