@@ -48,9 +48,10 @@ _PLACE = (
 AROUND = re.compile(rf"(?!(?:article|post|entry|story|section)[-_]+header)(?:{_PLACE}[-_]+)*{_AROUND}(?:[-_]+(?:{_AROUND}|{_PLACE}))*")
 # Reader comments can be longer than the article, so their length never makes them one.
 COMMENTS = re.compile(r"(?<![a-z])(?:comments?|disqus)(?![a-z])")
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.S)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*(?:\"|\Z)|=\s*'[^']*(?:'|\Z)|[^>])*)(?:>|\Z)", re.S)
+ATTRIBUTE = re.compile(r"([^\s=/>]+)(?:\s*=\s*(?:\"([^\"]*)|'([^']*)|([^\s>]*))[\"']?)?")
+INVISIBLE = re.compile(r"display\s*:\s*none", re.I)
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 SPACE = re.compile(r"\s+")
 SIBLING_SHARE = 0.2
 # Elements that hold an article by their meaning, the narrowest first.
@@ -74,6 +75,20 @@ class Element:
         self.depth = parent.depth + 1 if parent else 0
 
 
+def attributes(text: str) -> dict[str, str]:
+    """The attributes of a start tag by name; of a repeated one, the first."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def in_article(node: Element | None) -> bool:
+    while node is not None and node.name not in ARTICLES:
+        node = node.parent
+    return node is not None
+
+
 def parse(page: str) -> Element:
     """Reads a page into a tree, closing what its author left open. Never fails: stray markup is skipped."""
     root = here = Element("html", None)
@@ -108,9 +123,13 @@ def parse(page: str) -> Element:
             if node.name == kind:
                 here = node.parent
                 break
-        names = " ".join(x or y or z for x, y, z in NAMES.findall(found[3])).lower().split() if found[3] else []
-        around = [x for x in names if AROUND.fullmatch(x)] if name not in ("article", "main") else []
-        gone = name in DROPPED or bool(found[3] and HIDDEN.search(found[3]))
+        given = attributes(found[3]) if found[3] else {}
+        names = " ".join(given.get(x, "") for x in ("class", "id", "role")).lower().split()
+        around = [x for x in names if AROUND.fullmatch(x)] if name not in ARTICLES else []
+        if around and name in HEADINGS and in_article(here):  # the article's own heading, whatever it is called
+            around = []
+        hidden = "hidden" in given or given.get("aria-hidden", "").lower() == "true" or INVISIBLE.search(given.get("style", ""))
+        gone = name in DROPPED or bool(hidden)
         marked = bool(around) or name in WRAPPERS
         node = Element(name, here, gone or marked, marked and not gone and not any(map(COMMENTS.search, around)))
         here.parts.append(node)

@@ -39,6 +39,11 @@ PAGES = {
     "form around the page": (f'<form id=f><div class="site-header">Site</div><article><p>{LONG}</p></article><div class="related-posts">{LONG} {LONG}</div></form>', LONG),
     "marked wrapper": (f'<div class="widget"><p>{LONG}</p><p>{LONG}</p></div><div>Left over</div>', f"{LONG} {LONG} Left over"),
     "comments longer than the article": (f'<div><p>{LONG}</p></div><div id="comments"><article>{LONG} {LONG} {LONG}</article></div>', LONG),
+    "hidden as a word": (f'<article><p title="a hidden gem">{LONG}</p><div class="flex hidden lg:block">{LONG}</div></article>', f"{LONG} {LONG}"),
+    "hidden as an attribute": (f'<article><p>{LONG}</p><p hidden>No</p><p aria-hidden="true">No</p><p style="display: none">No</p></article>', LONG),
+    "headings named like surroundings": (
+        f'<article><h1 class="page-header">One</h1><h1 class="header">Two</h1><h2 id="search">Three</h2><p>{LONG}</p></article>', f"One Two Three {LONG}"),
+    "apostrophe in an unquoted address": (f"<article><p>{LONG} <a href=/bob's-blog>see</a> here</p><p>It's {LONG}</p></article>", f"{LONG} see here It's {LONG}"),
     "no markup": ("Just  text\n&lt;here&gt;", "Just text <here>"),
     "only links and menus": ("<nav>Menu</nav><script>x</script>", ""),
     "empty": ("", ""),
