@@ -29,6 +29,7 @@ BEGINNINGS = (3, 4, 5, 6)
 INPUTS = 1 + len(BEGINNINGS)
 HIDDEN = 8
 STEPS, BATCH, RATE = 400, 128, 0.02
+NETWORKS = 3
 _BITS = 20
 
 
@@ -182,6 +183,22 @@ class Network:
         return self
 
 
+class Committee:
+    """Networks that start from different weights and see different batches. With few toxic texts to learn from, single ones differ
+    much in their false alarms; their mean does not."""
+
+    def __init__(self, size: int = NETWORKS, seed: int = 5):
+        self.seeds = range(seed, seed + size)
+        self.members: list[Network] = []
+
+    def fit(self, x: np.ndarray, labels: np.ndarray) -> Committee:
+        self.members = [Network(seed).fit(x, labels, seed + 100) for seed in self.seeds]
+        return self
+
+    def score(self, x: np.ndarray) -> np.ndarray:
+        return np.mean([network.score(x) for network in self.members], axis=0)
+
+
 def held_out(doc_id: Column | str) -> Column:
     """The third of all ids whose labels are never learnt."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
@@ -220,7 +237,7 @@ def _telling_windows(evidence: Evidence):
     return run
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[Evidence, Network]:
+def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[Evidence, Committee]:
     """Learns evidence and network from at most ``rows`` labelled documents outside the held-out third.
 
     What reaches the driver is bounded whatever the texts' lengths: the telling words and one window per text.
@@ -238,10 +255,10 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tupl
     inputs = np.frombuffer(b"".join(r["inputs"] for r in sample), dtype=np.float32).reshape(-1, WINDOW, INPUTS)
     marked = np.array([r["toxic"] for r in sample], dtype=np.float32)
     kept = (marked == 0) | (inputs.max(axis=(1, 2), initial=0) > 0)  # a toxic text without any evidence teaches nothing
-    return evidence, Network().fit(inputs[kept], marked[kept])
+    return evidence, Committee().fit(inputs[kept], marked[kept])
 
 
-def toxicity(texts: pa.Array, evidence: Evidence, network: Network) -> np.ndarray:
+def toxicity(texts: pa.Array, evidence: Evidence, network: Committee) -> np.ndarray:
     """The score of each text: that of its worst window."""
     hashes, first = word_inputs(texts)
     values = evidence.of(hashes)
@@ -257,7 +274,7 @@ def toxicity(texts: pa.Array, evidence: Evidence, network: Network) -> np.ndarra
     return np.maximum.reduceat(out, np.searchsorted(text, np.arange(len(first) - 1))).astype(float) if len(out) else np.zeros(0)
 
 
-def score_toxicity(docs: DataFrame, evidence: Evidence, network: Network) -> DataFrame:
+def score_toxicity(docs: DataFrame, evidence: Evidence, network: Committee) -> DataFrame:
     """Scores every row of ``docs``: (doc_id, held_out, score, predicted); ``predicted`` is 1 from ``THRESHOLD``.
 
     Null and empty texts score as unknown words do. Repeated rows score alike. Other columns are ignored.
