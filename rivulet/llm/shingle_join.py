@@ -3,9 +3,9 @@
 Shingle sets are hashed into groups and indexed by their group counts. The search runs in four steps:
 
 1. Documents with equal sets are one node from here on, however many there are.
-2. Two sets similar enough differ in at most k members, so out of more than k groups at least one holds the same
-   members in both. Sets meet in a block for each group they have in common. No link can be missed, and only
-   sets that are really alike in some group ever meet.
+2. Two sets similar enough differ in at most k members, and so in at most k groups. If each lists its k + 1 first groups
+   in one common order, they list one with the same members in both. Sets meet in a block for each group they both list. No
+   link can be missed, and only sets that are really alike in some group ever meet.
 3. In each block the count-vector tree leaves out the pairs whose summed coordinate minima rule out enough
    overlap. What remains is kept as a spanning forest, never as all pairs.
 4. The whole sets of each remaining group are compared exactly, again found over the tree.
@@ -31,8 +31,8 @@ BATCH_BYTES = 4_000_000
 CHUNK_SHINGLES = 4_000_000
 # Sets with so many members together are compared with one in a single step, or a single larger set.
 COMPARED_AT_ONCE = 500_000
-# A block with more members is passed on whole instead of being searched.
-LARGEST_SEARCHED_BLOCK = 4096
+# Size of the chunks that a large block is cut into, in sets; a task searches two of them at a time.
+CHUNK_SETS = 20_000
 
 SETS = "doc_id bigint, n_shingles bigint, set_hash bigint, counts binary"
 
@@ -50,62 +50,50 @@ def batches(rows: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa
 
 
 def _levels(percent: int, largest: int) -> np.ndarray:
-    """Rising numbers of differing members; each level serves the sets that may differ in up to so many."""
-    out = [0, 1, 2, 3, 4]
-    while out[-1] <= largest * (100 - percent) // percent:
-        out.append(out[-1] * 3 // 2)
+    """Rising set sizes. Two sets meet at the level that holds the size of the smaller one."""
+    least = max(1, -(-percent // max(1, 100 - percent)))  # smaller sets are similar to equal ones only
+    out = [least]
+    while out[-1] <= largest:
+        out.append(max(out[-1] + 1, out[-1] * 8 // 5))
     return np.array(out, dtype=np.int64)
 
 
-def _differing(sizes: np.ndarray, percent: int) -> np.ndarray:
-    """How many members a set of this size and a similar set at least as large can differ in."""
-    return sizes * (100 - percent) // percent
-
-
 def group_keys(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Block keys of every set and the first of each set: equal keys mean equal contents of one group."""
+    """Block keys of every set and the first of each set: equal keys mean equal contents of one group.
+
+    At each level all sets are dealt into the same number of groups. Sets that differ in d members hold the same in all but
+    d groups, so if each lists its groups in one common order, they share one of the first d + 1. Fullest groups come first,
+    since unrelated texts hardly ever hold the same members there.
+    """
     sizes = np.diff(first)
     levels = _levels(percent, int(sizes.max(initial=0)))
-    top = np.searchsorted(levels, _differing(sizes, percent))
-    low = np.searchsorted(levels, _differing(-(-sizes * percent // 100), percent))
     owner = np.repeat(np.arange(len(sizes)), sizes)
     scrambled = mix(values)
     keys, owners = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
-    for level in range(1, int(top.max(initial=0)) + 1):  # at level 0 only equal sets are similar
-        members = np.flatnonzero((low <= level) & (level <= top) & (sizes > 0))
+    for level, (low, high) in enumerate(zip(levels[:-1], levels[1:], strict=True)):
+        members = np.flatnonzero((sizes >= low) & (-(-sizes * percent // 100) < high))
         if not len(members):
             continue
-        differ = int(levels[level])
-        groups = differ + 1 + -(-differ * 3 // 10)
+        # The largest partner of a set that is the smaller one itself, or else the largest set of this level.
+        partner = np.where(sizes[members] < high, sizes[members] * 100 // percent, high - 1)
+        listed = (sizes[members] + partner) * (100 - percent) // (100 + percent) + 1
+        groups = 1 + int(high * (100 - percent) * 8 // (percent * 5))
         rank = np.full(len(sizes), -1, dtype=np.int64)
         rank[members] = np.arange(len(members))
         inside = rank[owner] >= 0
         cell = rank[owner[inside]] * groups + ((values[inside] >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
         order = np.argsort(cell, kind="stable")
-        cell = cell[order]
-        start = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
-        content = np.add.reduceat(scrambled[inside][order], start)
-        load = np.diff(np.append(start, len(cell)))
-        cell = cell[start]
-        # Groups of no or one member are alike in many sets. They can be left out where enough others remain.
-        full = load > 1
-        few = groups - np.bincount(cell[full] // groups, minlength=len(members)) >= groups - differ
-        place = np.uint64(level << 32) + (cell % groups).astype(np.uint64)
+        load = np.bincount(cell, minlength=len(members) * groups)
+        filled = np.flatnonzero(load)
+        content = np.zeros(len(load), dtype=np.uint64)
+        content[filled] = np.add.reduceat(scrambled[inside][order], (np.cumsum(load) - load)[filled])
+        place = np.uint64(level << 32) + np.tile(np.arange(groups, dtype=np.uint64), len(members))
         key = mix(content + mix(place))
-        keep = full | few[cell // groups]
-        keys.append(key[keep])
-        owners.append(members[cell[keep] // groups])
-        # Groups without any member, for the sets that need them.
-        poor = np.flatnonzero(few)
-        if len(poor):
-            taken = np.zeros((len(members), groups), dtype=bool)[poor]
-            where = np.full(len(members), -1)
-            where[poor] = np.arange(len(poor))
-            seen = where[cell // groups] >= 0
-            taken[where[cell[seen] // groups], cell[seen] % groups] = True
-            who, group = np.nonzero(~taken)
-            keys.append(mix(mix(np.uint64(level << 32) + group.astype(np.uint64))))
-            owners.append(members[poor[who]])
+        whose = np.repeat(np.arange(len(members)), groups)
+        order = np.lexsort((key, -load, whose))
+        order = order[np.tile(np.arange(groups), len(members)) < listed[whose]]
+        keys.append(key[order])
+        owners.append(members[whose[order]])
     keys, owners = np.concatenate(keys), np.concatenate(owners)
     order = np.argsort(owners, kind="stable")
     return keys[order], np.searchsorted(owners[order], np.arange(len(sizes) + 1))
@@ -190,7 +178,7 @@ def _search_blocks(percent: int):
             near = np.minimum(a, b).sum(axis=1) >= needed_overlap(a.sum(axis=1), b.sum(axis=1), percent)
             left, right = [nodes[two][near]], [nodes[two + 1][near]]
             for at, n in zip(start[size > 2], size[size > 2], strict=True):
-                label = CountTree(points[at : at + n], percent).groups() if n <= LARGEST_SEARCHED_BLOCK else np.zeros(n, dtype=np.int64)
+                label = CountTree(points[at : at + n], percent).groups()
                 joined = np.flatnonzero(label != np.arange(n))
                 left.append(nodes[at + joined])
                 right.append(nodes[at + label[joined]])
@@ -263,6 +251,15 @@ def _verify(words: int, percent: int):
     return run
 
 
+def in_tiles(sets: DataFrame, group: str) -> DataFrame:
+    """Cuts each group into its number of ``chunks`` by set_hash. Every two chunks meet in one ``tile``, so that no task holds
+    a whole large group and any two sets of a group still meet."""
+    chunk = F.pmod(F.xxhash64("set_hash"), F.col("chunks"))
+    others = F.array_remove(F.sequence(F.lit(0).cast("bigint"), F.col("chunks") - 1), F.col("chunk"))
+    met = sets.withColumn("chunk", chunk).withColumn("other", F.explode(F.when(F.col("chunks") > 1, others).otherwise(F.array(F.col("chunk")))))
+    return met.withColumn("tile", F.xxhash64(group, F.least("chunk", "other"), F.greatest("chunk", "other")))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents linked by similar shingle sets: (doc_id, n_shingles, component_id), one row per input row.
 
@@ -281,18 +278,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     # Sets that are much alike meet in many blocks. Blocks with the same members are one from here on.
     block = Window.partitionBy("key")
     met = keyed.withColumns({"met": F.count(F.lit(1)).over(block), "members": F.bit_xor(F.xxhash64("set_hash")).over(block)}).filter("met > 1")
-    met = met.select(F.xxhash64("members", "met").alias("key"), "set_hash").distinct()
+    met = met.select(F.xxhash64("members", "met").alias("key"), "set_hash", F.ceil(F.col("met") / CHUNK_SETS).alias("chunks")).distinct()
+    met = in_tiles(met, "key").select(F.col("tile").alias("key"), "set_hash")
     points = named.groupBy("set_hash").agg(F.first("counts").alias("counts"))
     blocks = met.join(points, "set_hash").repartition("key").sortWithinPartitions("key")
     near = connected_components(blocks.mapInArrow(_search_blocks(percent), "node bigint, other bigint"), "node", "other")
-    # A large group is cut into chunks, and every two chunks meet in one tile.
     member = near.withColumnRenamed("node", "set_hash").join(first, "set_hash")
-    chunks = member.groupBy("component").agg(F.ceil(F.sum("n") / CHUNK_SHINGLES).cast("int").alias("chunks"))
-    member = member.join(chunks, "component").withColumn("chunk", F.pmod(F.xxhash64("set_hash"), F.col("chunks")).cast("int"))
-    others = F.array_remove(F.sequence(F.lit(0), F.col("chunks") - 1), F.col("chunk"))
-    member = member.withColumn("other", F.explode(F.when(F.col("chunks") > 1, others).otherwise(F.array(F.lit(0)))))
-    tile = F.xxhash64("component", F.least("chunk", "other"), F.greatest("chunk", "other"))
-    member = member.select("set_hash", F.col("first_id").alias("doc_id"), tile.alias("tile"))
+    chunks = member.groupBy("component").agg(F.ceil(F.sum("n") / CHUNK_SHINGLES).alias("chunks"))
+    member = in_tiles(member.join(chunks, "component"), "component").select("set_hash", F.col("first_id").alias("doc_id"), "tile")
     whole = texts.join(member, "doc_id").repartition("tile").sortWithinPartitions("tile")
     links = whole.select("tile", "set_hash", "text").mapInArrow(_verify(words, percent), "node bigint, other bigint")
     groups = connected_components(links, "node", "other").withColumnRenamed("node", "set_hash")

@@ -73,12 +73,13 @@ def test_stored_documents(spark, sf001):
     assert {tuple(r) for r in linked_documents(spark, sf001).collect()} == brute_force(rows, 3, 90)
 
 
-def test_large_group_is_cut_into_chunks(spark, monkeypatch):
+def test_large_blocks_and_groups_are_cut_into_chunks(spark, monkeypatch):
     from rivulet.llm import shingle_join
 
     rows = near_copies(500, 11)
     expected = brute_force(rows, 5, 80)
     monkeypatch.setattr(shingle_join, "CHUNK_SHINGLES", 900)
+    monkeypatch.setattr(shingle_join, "CHUNK_SETS", 3)
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert {tuple(r) for r in near_duplicate_groups(docs).collect()} == expected
 
