@@ -31,6 +31,13 @@ def test_broken_bytes_do_not_stop_a_job(broken):
     assert log.deduplicate_log_events(broken).count() == 0 and log.late_events(broken).count() == 0
 
 
+def test_bronze_gives_back_the_bytes_of_the_log(spark, broken, tmp_path):
+    bronze.write_bronze_batch(broken, 0, str(tmp_path))
+    restored = bronze.read_log(spark, str(tmp_path))
+    assert sorted(map(tuple, restored.collect())) == sorted(map(tuple, broken.collect()))
+    assert "raw_value" not in bronze.read_bronze(spark, str(tmp_path)).columns
+
+
 @pytest.mark.parametrize("name, key, build", [(tables.ORDERS, "order_id", silver.silver_orders), (tables.PAYMENTS, "payment_id", silver.silver_payments)])
 def test_merge_does_not_depend_on_the_order_of_batches(spark, odd, name, key, build):
     events = tables.read(spark, odd, name)
