@@ -39,16 +39,21 @@ _TABLE_BITS = 24
 _FOLD = np.zeros(256, dtype=np.uint8)
 for _c in range(256):
     _FOLD[_c] = ord(chr(_c).lower()) if _c < 128 and chr(_c).isalnum() else _c if _c >= 128 else 0
+# The same for letters of two bytes: Latin with accents, Greek, Cyrillic, Armenian. A letter keeps its length.
+_FOLD_TWO = np.arange(0x800)
+for _c in range(0x80, 0x800):
+    _small = chr(_c).casefold()
+    if len(_small) == 1 and 0x80 <= ord(_small) < 0x800:
+        _FOLD_TWO[_c] = ord(_small)
 
 
 def normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Folded bytes with one space between words, the offset of each text, and where each byte stood before."""
     data, offsets = buffers(texts)
     folded = _FOLD[data]
-    # Accented capitals of Latin-1 are two bytes, C3 and 80 to 9E; their small letters come 20 later. D7 is a sign.
-    accented = np.flatnonzero(folded[:-1] == 0xC3) + 1
-    accented = accented[(folded[accented] <= 0x9E) & (folded[accented] != 0x97)]
-    folded[accented] += 0x20
+    two = np.flatnonzero((folded[:-1] & 0xE0) == 0xC0)
+    letter = _FOLD_TWO[(folded[two] & 0x1F).astype(np.int64) << 6 | folded[two + 1] & 0x3F]
+    folded[two], folded[two + 1] = 0xC0 | letter >> 6, 0x80 | letter & 0x3F
     word = folded != 0
     keep = word.copy()
     keep[1:] |= word[:-1]

@@ -67,22 +67,29 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float = KEEP, ro
     return cells
 
 
-def mix_documents(docs: DataFrame, keep: float = KEEP, evenness: float = EVENNESS, seed: int = SEED) -> DataFrame:
-    """A sample of ``docs`` whose tokens follow evened-out shares of source, language and topic.
+def mix_documents(docs: DataFrame, keep: float = KEEP, evenness: float = EVENNESS, seed: int = SEED, targets: dict[str, DataFrame] | None = None) -> DataFrame:
+    """A sample of ``docs`` whose tokens follow target shares of source, language and topic.
+
+    ``targets`` gives a table (value, share) for any of 'source', 'lang' and 'topic', with shares that sum to 1; values not
+    in it get nothing. Margins without a table follow their present shares, evened out. Where targets ask for more tokens
+    than there are, a group is kept whole.
 
     Returns the kept rows with the columns given. Nulls in source or lang are values of their own. Rows with equal
     doc_id and text are kept or left together; texts without words carry no tokens and are left out.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    cell = {"_source": F.col("source"), "_lang": F.col("lang"), "_topic": topic_of(text), "_tokens": tokens_of(text)}
-    known = docs.withColumns(cell)
-    cells = known.groupBy(F.col("_source").alias("source"), F.col("_lang").alias("lang"), F.col("_topic").alias("topic")).agg(F.sum("_tokens").alias("tokens"))
+    own = "_"  # begins the names of all helper columns, and none of the columns given
+    while any(c.startswith(own) for c in docs.columns):
+        own += "_"
+    cell = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic_of(text), "tokens": tokens_of(text)}
+    known = docs.withColumns({own + name: value for name, value in cell.items()})
+    cells = known.groupBy(*[F.col(own + m).alias(m) for m in MARGINS]).agg(F.sum(own + "tokens").alias("tokens"))
     cells = stored(cells, "mix-cells")
-    raked = rake(cells, even_targets(cells, MARGINS, evenness), keep).select("source", "lang", "topic", (F.col("weight") / F.col("tokens")).alias("_rate"))
-    raked = raked.select(*[F.col(m).alias(f"_of_{m}") for m in MARGINS], "_rate")
-    same = [F.col(f"_{m}").eqNullSafe(F.col(f"_of_{m}")) for m in MARGINS]
+    raked = rake(cells, even_targets(cells, MARGINS, evenness) | (targets or {}), keep)
+    raked = raked.select(*[F.col(m).alias(f"{own}of_{m}") for m in MARGINS], (F.col("weight") / F.col("tokens")).alias(own + "rate"))
+    same = [F.col(own + m).eqNullSafe(F.col(f"{own}of_{m}")) for m in MARGINS]
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53)
-    return known.join(raked, same[0] & same[1] & same[2]).filter((F.col("_tokens") > 0) & (drawn < F.col("_rate"))).select(*[known[c] for c in docs.columns])
+    return known.join(raked, same[0] & same[1] & same[2]).filter((F.col(own + "tokens") > 0) & (drawn < F.col(own + "rate"))).select(*[known[c] for c in docs.columns])
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

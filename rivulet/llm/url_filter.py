@@ -64,8 +64,8 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow") -> Dat
     tried = sites.select("host", "path", digest.alias("tried")).withColumn("prefix", _prefix(F.col("tried")))
     fits = tried.join(rules, "prefix").filter("tried = digest")
     best = fits.groupBy("host", "path").agg(F.max(F.struct(F.length("rule").alias("n"), "action", "rule")).alias("best"))
-    judged = rows.join(best, ["host", "path"], "left")
-    judged = judged.withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.action", F.lit(default))}).drop("best")
+    best = best.select("host", "path", "best.rule", F.col("best.action").alias("verdict"))
+    judged = rows.join(best, ["host", "path"], "left").withColumn("verdict", F.coalesce("verdict", F.lit(default)))
     return judged.select(*[c for c in urls.columns if c not in ("host", "path", "rule", "verdict")], "host", "path", "rule", "verdict")
 
 

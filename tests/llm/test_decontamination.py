@@ -74,3 +74,10 @@ def test_odd_rows(spark):
     got = sorted({tuple(r)[:2] for r in find_leaks(docs, items).collect()}, key=str)
     assert got == [(10, 2), (7, 1), (None, 1)]
     assert find_leaks(docs.limit(0), items).collect() == [] and find_leaks(docs, items.limit(0)).collect() == []
+
+
+def test_case_does_not_count_in_other_scripts(spark):
+    items = ["Какой город стоял на берегу реки до начала великого пожара", "Ποιος έγραψε το παλιό τραγούδι για τους ναύτες του νησιού", "Žluťoučký kůň úpěl ďábelské ódy celou dlouhou noc"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    docs = spark.createDataFrame([(i, f"w {t.upper()} w") for i, t in enumerate(items)] + [(9, "Какой город")], "doc_id int, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == {(0, 0), (1, 1), (2, 2)}

@@ -60,3 +60,12 @@ def test_odd_rows(spark):
     assert set(got) <= set(rows) and 80 < len(got) < 160
     assert ((1, "a b", None, "en", 2) in got) == ((1, "a b", None, "en", 3) in got)
     assert mix_documents(docs.limit(0)).collect() == []
+
+
+def test_given_targets_and_clashing_columns(spark):
+    rows = [(i, f"word {i} of text", "ab"[i % 10 == 0], "en", 1.0, "x") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string, lang string, _rate double, _topic string")
+    want = spark.createDataFrame([("a", 0.75), ("b", 0.25)], "value string, share double")
+    kept = mix_documents(docs, keep=0.3, targets={"source": want}).collect()
+    assert {tuple(r) for r in kept} <= set(rows)
+    assert sum(r.source == "b" for r in kept) / len(kept) == pytest.approx(0.25, abs=0.03)

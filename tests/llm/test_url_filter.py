@@ -45,3 +45,8 @@ def test_longest_rule_wins_and_block_wins_ties(spark):
 def test_stored_pages(spark, sf001):
     expected = {(r.page_id, *judge(r.url)) for r in tables.read(spark, sf001, "pages").select("page_id", "url").collect()}
     assert {tuple(r) for r in judged_pages(spark, sf001).collect()} == expected
+
+
+def test_clashing_columns(spark):
+    urls = spark.createDataFrame([("x://a.org/b", 1, 2, 3)], "url string, best int, rule int, digest int")
+    assert [tuple(r) for r in judge_urls(urls, hashed_rules(spark, [("org/", "block")])).collect()] == [("x://a.org/b", 1, 3, "a.org", "/b", "org/", "block")]
