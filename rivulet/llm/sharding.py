@@ -9,6 +9,8 @@ the shards exactly: the numbers of rows differ by one at most.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,20 +82,22 @@ def place_nodes(nodes: DataFrame, links: DataFrame, shards: int = SHARDS, rounds
     return kept.union(filled.select("node", "shard", (F.col("held") + F.col("at") - F.col("low")).alias("slot")))
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = SHARDS, carried: Sequence[str] = ()) -> DataFrame:
     """Shards documents so that equal texts stay together where they fit.
 
     Returns one row per input row: doc_id, size (UTF-8 bytes of the text plus 1), text_crc32, law ('rows'), shard,
     slot, grown_shard (null: places depend on all rows). A null text counts as empty; doc_id may be null or repeat.
-    Other columns are ignored.
+    The columns named in ``carried`` follow; others are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.monotonically_increasing_id().alias("node"), "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"),
-                       F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text, F.length(text)).alias("hub"))
+                       F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text, F.length(text)).alias("hub"),
+                       *([F.struct(*carried).alias("carried")] if carried else []))
     rows = stored(rows, "shard-rows")
     shared = rows.groupBy("hub").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hub")
     placed = place_nodes(rows.select("node"), rows.select("node", "hub").join(shared, "hub"), shards)
-    return rows.join(placed, "node").select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    placed = rows.join(placed, "node").withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
+    return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", *[F.col("carried")[c].alias(c) for c in carried])
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ def test_stages_over_stored_documents(spark, sf001):
     for name, stage in corpus_pipeline.STAGES:
         before, found = kept, stage(spark, docs, sf001)
         if name == "sharding":
-            assert {r.doc_id for r in found.collect()} == before
+            assert {(r.doc_id, r.text) for r in found.collect()} == {(r.doc_id, r.text) for r in docs.collect()}
             break
         assert found.columns == columns
         docs = corpus_pipeline.stored(found, "test-stage")
