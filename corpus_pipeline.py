@@ -37,9 +37,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return mixing.mix_documents(docs)
 
 
+# What sharding says of each document; columns of the same names give way.
+PLACE = ("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
 def deal_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Gives every document its shard and its place there."""
-    return sharding.shard_documents(docs)
+    """Gives every document its shard and its place there, before its own columns."""
+    return sharding.shard_documents(docs, carried=[c for c in docs.columns if c not in PLACE])
 
 
 STAGES = [
