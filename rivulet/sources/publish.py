@@ -134,10 +134,14 @@ def publish_events(frames: dict[str, DataFrame], partitions: int = 3) -> DataFra
     return out
 
 
+FILES_PER_PARTITION = 64
+
+
 def write_messages(messages: DataFrame, path: str | None = None, kafka_options: dict[str, str] | None = None) -> None:
     """Writes messages to Kafka (``kafka_options`` with bootstrap servers) or to topic-partitioned files.
 
-    Offline the layout is ``topic=<t>/partition=<p>``, so equal keys share one directory, as in the log.
+    Offline the layout is ``topic=<t>/partition=<p>``, so equal keys share one directory, as in the log. Up to
+    ``FILES_PER_PARTITION`` tasks write each directory, and a key with very many messages is spread over them.
     """
     if kafka_options is not None:
         writer = messages.write.format("kafka")
@@ -145,7 +149,8 @@ def write_messages(messages: DataFrame, path: str | None = None, kafka_options:
             writer = writer.option(k, v)
         writer.save()
         return
-    messages.repartition("topic", "partition").write.mode("errorifexists").partitionBy("topic", "partition").parquet(path)
+    part = F.pmod(F.xxhash64("key", "value"), F.lit(FILES_PER_PARTITION))
+    messages.repartition("topic", "partition", part).write.mode("errorifexists").partitionBy("topic", "partition").parquet(path)
 
 
 def with_envelope(
