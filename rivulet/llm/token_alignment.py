@@ -24,6 +24,7 @@ from rivulet.llm.word_alignment import AlignedWords, TokenizerPair, read_pair, s
 
 TOKENIZER_A, TOKENIZER_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
 BLOCK_BYTES = 16 << 20
+PART_CHARACTERS = 2 << 20  # read at a time, which bounds the words held as Python strings
 SHARDS = 256  # at most 1/256 of all possible pairs each, whatever the corpus
 FAN = 16
 TABLE = "shard int, block long, keys binary, counts binary"
@@ -65,11 +66,12 @@ def align_tokens(docs: DataFrame, tokenizer_a: str, tokenizer_b: str, digests: b
                     yield _sharded(block, *_summed(keys, counts))
                     keys, counts = [], []
                 block = b
-                found = _pairs_of_documents(words, texts.tolist())
-                keys.append(found[0])
-                counts.append(found[1])
-                if len(keys) == FAN:
-                    keys, counts = ([x] for x in _summed(keys, counts))
+                for part in _in_parts(texts):
+                    found = _pairs_of_documents(words, texts.iloc[part].tolist())
+                    keys.append(found[0])
+                    counts.append(found[1])
+                    if len(keys) == FAN:
+                        keys, counts = ([x] for x in _summed(keys, counts))
         if keys:
             yield _sharded(block, *_summed(keys, counts))
 
@@ -91,13 +93,26 @@ def align_tokens(docs: DataFrame, tokenizer_a: str, tokenizer_b: str, digests: b
                 parts += group.loc[~is_text, ["keys", "counts", "best"]].itertuples(index=False)
                 if is_text.any():
                     known = known or _known_pairs(parts)
-                    yield _aligned_documents(words, group.loc[is_text, ["doc_id", "text"]], *known, digests)
+                    docs = group.loc[is_text, ["doc_id", "text"]]
+                    for part in _in_parts(docs["text"]):
+                        yield _aligned_documents(words, docs.iloc[part], *known, digests)
 
     doc_id = rows.schema["doc_id"].dataType.simpleString()
     numbers = ", ".join(f"{c} long" for c in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"))
     return both.mapInPandas(align, f"doc_id {doc_id}, {numbers}, {'groups_sha256' if digests else 'groups'} string")
 
 
+def _in_parts(texts: pd.Series) -> Iterator[slice]:
+    """Cuts a row of texts into slices of PART_CHARACTERS characters, or a single text where that is longer."""
+    start = size = 0
+    for i, length in enumerate(texts.str.len().tolist()):
+        if size and size + length > PART_CHARACTERS:
+            yield slice(start, i)
+            start, size = i, 0
+        size += length
+    yield slice(start, len(texts))
+
+
 def _pairs_of_documents(words: AlignedWords, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs linked in ``texts`` and the number of texts that link each."""
     found, starts, whole = words.read(texts)

@@ -7,13 +7,14 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import pandas as pd
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from rivulet import tables
 from rivulet.llm import token_alignment
-from rivulet.llm.token_alignment import TOKENIZER_A, TOKENIZER_B, align_tokens, aligned_documents
+from rivulet.llm.token_alignment import PART_CHARACTERS, TOKENIZER_A, TOKENIZER_B, _in_parts, align_tokens, aligned_documents
 from rivulet.llm.transducer import byte_alphabet
 
 PATHS = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (TOKENIZER_A, TOKENIZER_B)]
@@ -91,3 +92,11 @@ def test_stored_documents(spark, sf001):
     docs = tables.read(spark, sf001, "documents").collect()
     expected = {d.doc_id: (*row[:-1], sha256(row[-1].encode()).hexdigest() if row[-1] else "") for d, row in zip(docs, plain([d.text for d in docs]))}
     assert {r.doc_id: tuple(r)[1:] for r in aligned_documents(spark, sf001).collect()} == expected
+
+
+def test_texts_are_read_in_parts_of_bounded_size():
+    """Every text is in one part, and only a text that is too long by itself makes a part too long."""
+    sizes = [5, PART_CHARACTERS, 0, 7, 2 * PART_CHARACTERS, 1, *[PART_CHARACTERS // 3] * 7]
+    parts = [sizes[s] for s in _in_parts(pd.Series(["x" * n for n in sizes]))]
+    assert sum(parts, []) == sizes
+    assert all(sum(p) <= PART_CHARACTERS or len([n for n in p if n]) == 1 for p in parts)
