@@ -92,7 +92,8 @@ class TokenTransducer:
         self._clear()
 
     def _clear(self) -> None:
-        self.table = np.full((1 << 12, 256), -1, np.int32)
+        # Rows take memory only once they are written, so the table need not grow by copies. 0 marks what is not compiled yet.
+        self.table = np.zeros((2 * self.most_states, 256), np.int32)
         self.states = [None, ((b"", b"", 0),)]
         self.numbers = {self.states[START]: START}
         self.table[UNKNOWN] = 128
@@ -141,7 +142,7 @@ class TokenTransducer:
             number = self.numbers[key] = len(self.states)
             self.states.append(key)
             if number == len(self.table):
-                self.table = np.concatenate([self.table, np.full_like(self.table, -1)])
+                self.table = np.concatenate([self.table, np.zeros_like(self.table)])
         self.table[state, byte] = code = number << 8 | change + 128
         return code
 
@@ -149,8 +150,8 @@ class TokenTransducer:
 
     def _step(self, states: np.ndarray, read: np.ndarray) -> np.ndarray:
         codes = self.table[states, read]
-        while (codes < 0).any():
-            for pair in np.unique(states[codes < 0].astype(np.int64) << 8 | read[codes < 0]).tolist():
+        while not codes.all():
+            for pair in np.unique(states[codes == 0].astype(np.int64) << 8 | read[codes == 0]).tolist():
                 self._compile(pair >> 8, pair & 255)
             codes = self.table[states, read]
         return codes
@@ -210,7 +211,7 @@ class TokenTransducer:
             state = int(ends[p - 1])
             for k in range(heads[p]):
                 code = int(self.table[state, data[k, p]])
-                code = code if code >= 0 else self._compile(state, int(data[k, p]))
+                code = code or self._compile(state, int(data[k, p]))
                 state, changes[k, p] = code >> 8, (code & 255) - 128
             if heads[p] == self.piece:
                 ends[p] = state

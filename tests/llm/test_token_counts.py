@@ -56,3 +56,11 @@ def test_stored_documents(spark, sf001, library):
     rows = documents_with_token_counts(spark, sf001).collect()
     assert {r.doc_id: r.n_tokens for r in rows} == dict(zip(docs, library(list(docs.values())))) and len(rows) == len(docs)
     assert all(r.n_bytes == len(docs[r.doc_id].encode()) and r.over_limit == (r.n_tokens > 512) for r in rows)
+
+
+def test_the_table_never_grows_by_copies(path):
+    """The table has its full size from the start, so its rows take memory only once and only when they are compiled."""
+    transducer = TokenTransducer(read_tokenizer(path))
+    table = transducer.table
+    transducer.count([f"{i} words that are compiled {i * 7919:x}" for i in range(20_000)])
+    assert len(transducer.states) > 1 << 12 and transducer.table is table
