@@ -56,15 +56,19 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float = KEEP, ro
     The last margin's totals are the closest to their targets.
     """
     budget = (cells.agg(F.sum("tokens")).first()[0] or 0) * keep
-    cells = stored(cells.filter("tokens > 0").withColumn("weight", F.col("tokens") * F.lit(float(keep))), "mix-cells")
-    targets = {m: stored(t, "mix-targets") for m, t in targets.items()}
+    cells = cells.filter("tokens > 0").withColumn("weight", F.col("tokens") * F.lit(float(keep)))
+    for margin, target in targets.items():
+        shares = target.select(F.col("value"), F.col("share").alias(f"share_of_{margin}"))
+        cells = cells.join(shares, cells[margin].eqNullSafe(shares["value"]), "left").drop("value")
+    cells = stored(cells, "mix-cells")
     for _ in range(rounds):
-        for margin, target in targets.items():
+        for margin in targets:
             totals = cells.groupBy(F.col(margin).alias("value")).agg(F.sum("weight").alias("total"))
-            scale = totals.join(target, totals["value"].eqNullSafe(target["value"]), "left").select(totals["value"], F.coalesce(F.col("share") * budget / F.nullif("total", F.lit(0.0)), F.lit(0.0)).alias("scale"))
-            cells = cells.join(scale, cells[margin].eqNullSafe(scale["value"]), "left").withColumn("weight", F.least(F.col("weight") * F.col("scale"), F.col("tokens").cast("double"))).drop("value", "scale")
-        cells = stored(cells, "mix-cells")
-    return cells
+            scale = F.coalesce(F.col(f"share_of_{margin}") * budget / F.nullif("total", F.lit(0.0)), F.lit(0.0))
+            cells = cells.join(totals, cells[margin].eqNullSafe(totals["value"])).withColumn("weight", F.least(F.col("weight") * scale, F.col("tokens").cast("double"))).drop("value", "total")
+            # Each margin reads the cells twice, so without a stored table the plan would double with every one.
+            cells = stored(cells, "mix-cells")
+    return cells.drop(*[f"share_of_{m}" for m in targets])
 
 
 def mix_documents(docs: DataFrame, keep: float = KEEP, evenness: float = EVENNESS, seed: int = SEED, targets: dict[str, DataFrame] | None = None) -> DataFrame:

@@ -7,6 +7,8 @@ from collections import Counter
 import pytest
 
 from rivulet import tables
+from rivulet.llm import mixing
+from rivulet.llm.components import stored
 from rivulet.llm.mixing import mix_documents, mixed_documents, rake, topic_of
 
 
@@ -31,6 +33,21 @@ def test_weights_equal_plain_fitting(spark):
     assert got == pytest.approx(fit(cells, targets, 0.3, 5))
 
 
+def test_plans_do_not_grow_with_the_margins(spark, monkeypatch):
+    reads = []
+
+    def counted(df, name):
+        reads.append(df._jdf.queryExecution().optimizedPlan().toString().count("Relation"))
+        return stored(df, name)
+
+    monkeypatch.setattr(mixing, "stored", counted)
+    margins = ("source", "lang", "topic")
+    cells = spark.createDataFrame([("a", "en", "prose", 9), ("b", "de", "table", 5)], "source string, lang string, topic string, tokens bigint")
+    cells = stored(cells, "cells")
+    rake(cells, {m: stored(t, "targets") for m, t in mixing.even_targets(cells).items()}, rounds=2).collect()
+    assert len(reads) > len(margins) and max(reads) <= 1 + len(margins)
+
+
 def test_sample_follows_targets(spark, sf001):
     docs = tables.read(spark, sf001, "documents")
     words, kept = Counter(), Counter()
